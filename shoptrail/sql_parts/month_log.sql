@@ -1,2 +1,2 @@
 -- Only the rows delivered into the 201906 month folder.
-tracking_log AS (SELECT * FROM main.tracking_log WHERE yyyymm = '201906')
+tracking_log AS (SELECT * FROM tracking_log WHERE yyyymm = '201906')
