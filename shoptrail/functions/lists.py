@@ -18,6 +18,9 @@ INNER_COMMA_PATTERN = r'[^"],+|,+[^"]'
 # one leading '[', one trailing ']' and every double quote.
 LIST_DECORATION_PATTERN = r'^\[|\]\z|"'
 
+#: JSON reader options that accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c: str | Column) -> Column:
     return c if isinstance(c, Column) else F.col(c)
@@ -51,18 +54,21 @@ def parse_list_json(text: str | Column) -> Column:
     values as compact JSON. Any other text (``'[SALE] cap'``, ``'red, large'``) gives a
     one-element array holding it unchanged; NULL gives a NULL array.
 
-    ``from_json`` alone would accept a leading array and ignore trailing text, so the text
-    is first checked to be one whole array by wrapping it in another array.
+    ``from_json`` alone would accept a leading array and ignore trailing text, and the
+    array-length check alone accepts single-quoted strings, so both are required: the
+    strict parse (standard JSON only) and one whole array when wrapped in another array.
     """
     t = _col(text)
+    parsed = F.from_json(t, "array<string>", STRICT_JSON)
     whole_array = (
         t.startswith("[")
         & t.endswith("]")
         & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1)
+        & parsed.isNotNull()
     )
     return (
         F.when(t.isNull(), F.lit(None).cast("array<string>"))
-        .when(F.coalesce(whole_array, F.lit(False)), F.from_json(t, "array<string>"))
+        .when(F.coalesce(whole_array, F.lit(False)), parsed)
         .otherwise(F.array(t))
     )
 

@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def month_table_schema(rows_schema: T.StructType, partition_column: str = "yyyymm") -> T.StructType:
+    """Schema of a month-partitioned table: the rows' columns plus the month as text."""
+    return T.StructType(list(rows_schema.fields) + [T.StructField(partition_column, T.StringType())])
+
+
+def read_month_table(spark, table_path: str, rows_schema: T.StructType, partition_column: str = "yyyymm") -> DataFrame:
+    """Read a month-partitioned table with the month kept as text (``'201906'``), not
+    inferred as a number from the folder names."""
+    return spark.read.schema(month_table_schema(rows_schema, partition_column)).parquet(table_path)
+
+
 def replace_month(rows: DataFrame, table_path: str, month: str, partition_column: str = "yyyymm") -> None:
     """Write ``rows`` tagged with ``month`` into the month-partitioned table at
     ``table_path``, replacing that month's partition only."""
