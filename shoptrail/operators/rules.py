@@ -44,9 +44,29 @@ DIALECT_SCHEMA = T.StructType([
 RULE_COLUMNS = ["family", "siteseq", "logtype", "code_key", "name_key", "code_from_url"]
 
 
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small constant table as an inline ``VALUES`` relation inside the JVM plan (a
+    local relation), so using it never starts Python workers or ships an RDD."""
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    names = ", ".join(f.name for f in schema.fields)
+    casts = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields)
+    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({names})")
+
+
 def dialect_rules(spark: SparkSession) -> DataFrame:
     """The fixed dialect table: one row per (family, event type) with its payload keys."""
-    return spark.createDataFrame(DIALECT_KEYS, DIALECT_SCHEMA)
+    return literal_table(spark, DIALECT_KEYS, DIALECT_SCHEMA)
 
 
 def site_rule_table(site_families: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import truncate_user_id
 from shoptrail.functions.time import DEFAULT_ZONE
-from shoptrail.operators.broadcast import CATALOG_BROADCAST_ROWS, RULE_BROADCAST_ROWS
+from shoptrail.operators.broadcast import CATALOG_BROADCAST_ROWS, RULE_BROADCAST_ROWS, checked_broadcast
 from shoptrail.operators.catalog import (
     bare_activity,
+    catalog_as_text,
     join_catalog,
     project_activity,
     uppercase_columns,
@@ -65,9 +66,12 @@ def activity(
 
     Plan: the log is scanned twice (line items with payload, logins without), routing
     uses a broadcast rule table, the catalogue is broadcast when proven small, and the
-    final distinct is the one required shuffle, with map-side partial aggregation.
+    final distinct is the one required shuffle, with map-side partial aggregation. Each
+    broadcast side is size-checked once here and shared by both branches.
     """
-    items = line_items(log, rules, zone, list_mode, max_rule_broadcast_rows)
-    enriched = enriched_activity(items, catalog, max_catalog_broadcast_rows)
-    logins = bare_login_activity(log, rules, zone, max_rule_broadcast_rows)
+    rules = checked_broadcast(rules, max_rule_broadcast_rows)
+    catalog = checked_broadcast(catalog_as_text(catalog), max_catalog_broadcast_rows)
+    items = line_items(log, rules, zone, list_mode, None)
+    enriched = enriched_activity(items, catalog, None)
+    logins = bare_login_activity(log, rules, zone, None)
     return enriched.unionByName(logins).select(*ACTIVITY_COLUMNS).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.time import DEFAULT_ZONE, date_text, time_text, to_local_time
-from shoptrail.operators.broadcast import RULE_BROADCAST_ROWS
+from shoptrail.operators.broadcast import RULE_BROADCAST_ROWS, checked_broadcast
 from shoptrail.operators.products import explode_products, tokenise_products
 from shoptrail.operators.routing import route_events
 from shoptrail.schema import LINE_ITEM_COLUMNS
@@ -14,11 +14,11 @@ from shoptrail.schema import LINE_ITEM_COLUMNS
 def with_local_date_time(df: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Replace ``timestamp`` with ``transaction_date`` and ``transaction_time`` texts of
     its wall-clock time in ``zone``; both NULL when the text cannot be read."""
-    local = to_local_time("timestamp", zone)
-    return df.withColumns({
-        "transaction_date": date_text(local),
-        "transaction_time": time_text(local),
-    }).drop("timestamp")
+    with_local = df.withColumn("_local", to_local_time("timestamp", zone))
+    return with_local.withColumns({
+        "transaction_date": date_text("_local"),
+        "transaction_time": time_text("_local"),
+    }).drop("timestamp", "_local")
 
 
 def routed_to_line_items(
@@ -41,7 +41,8 @@ def line_items(
     """``maid, siteseq, userid, transaction_date, transaction_time, logtype, productCode,
     productName`` for every product of every routed event; no catalogue, identity
     fallback or deduplication. The log is scanned once and nothing is shuffled."""
-    return routed_to_line_items(route_events(log, rules, max_rule_broadcast_rows), zone, list_mode)
+    rules = checked_broadcast(rules, max_rule_broadcast_rows)
+    return routed_to_line_items(route_events(log, rules, None), zone, list_mode)
 
 
 def product_pairs(df: DataFrame, list_mode: str = "text") -> DataFrame:
