@@ -85,6 +85,33 @@ def top_items_per_site(activity: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
     return ranked.select("SHOPPING_ID", F.col("rank").cast("int"), "ITEM_CODE", "n_buyers")
 
 
+def category_daily_activity(activity: DataFrame) -> DataFrame:
+    """Catalogue-matched activity per cross-shop top category and local date: rows,
+    distinct users and distinct shops, so shops can be compared on one taxonomy."""
+    matched = activity.where(F.col("ITEM_CODE").isNotNull())
+    return matched.groupBy("INTG_CAT1", "TRANSACTION_DATE").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("USER_ID").alias("n_users"),
+        F.countDistinct("SHOPPING_ID").alias("n_shops"),
+    )
+
+
+def cross_shop_products(activity: DataFrame) -> DataFrame:
+    """Cross-shop product ids bought in more than one shop, with the shops (sorted) and
+    distinct buyers. The shop set per product is bounded by the configured shops."""
+    bought = activity.where((F.col("LOG_TYPE") == "purchase") & F.col("INTG_ID").isNotNull())
+    return (
+        bought.groupBy("INTG_ID")
+        .agg(
+            F.sort_array(F.collect_set("SHOPPING_ID")).alias("shops"),
+            F.countDistinct("USER_ID").alias("n_buyers"),
+        )
+        .withColumn("n_shops", F.size("shops").cast("bigint"))
+        .where(F.col("n_shops") > 1)
+        .select("INTG_ID", "shops", "n_shops", "n_buyers")
+    )
+
+
 def identity_fallback_by_site(items: DataFrame) -> DataFrame:
     """Per shop: line items, those identified by device id, by nothing, or by an empty
     member id (which is kept, not replaced)."""

@@ -289,6 +289,16 @@ def top_items_per_site(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_items_per_site(activity(spark, folder))
 
 
+def category_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched activity per cross-shop top category and Korean local date."""
+    return reports.category_daily_activity(activity(spark, folder))
+
+
+def cross_shop_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-shop product ids bought in more than one shop."""
+    return reports.cross_shop_products(activity(spark, folder))
+
+
 # Line-item and input reports --------------------------------------------------------------
 
 def identity_fallback_by_site(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_login_branch_does_not_read_the_payload(spark, small_dir):
 
 def test_top_items_limit_groups_before_the_shuffle(spark, small_dir):
     text = queries.top_items_per_site(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text or "Window" in text
+    assert "WindowGroupLimit" in text
 
 
 def test_data_root_is_used(data_root):
