@@ -1,6 +1,6 @@
 """Turning product code and name text into lists.
 
-Two modes exist. *Text mode* edits the text the way the original job did: it deletes
+Two modes exist. *Text mode* edits the text: it deletes
 commas inside values (with one neighbouring character), strips outer brackets and all
 double quotes, then splits on commas. It is exact for string arrays whose values hold no
 commas, quotes or brackets and loses data otherwise. *JSON mode* parses real JSON arrays
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text-mode patterns (Java regular expressions), as the original job applies them:
+# Text-mode patterns (Java regular expressions):
 # a comma run not directly between two double quotes, with one neighbouring character;
 INNER_COMMA_PATTERN = r'[^"],+|,+[^"]'
 # one leading '[', one trailing ']' and every double quote.

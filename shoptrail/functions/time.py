@@ -22,7 +22,7 @@ DEFAULT_ZONE = "Asia/Seoul"
 TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?(Z|[+-]\d{2}:\d{2})\z"
 # Spark datetime pattern of the same text.
 TIMESTAMP_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
-# A seconds-precision ISO time directly followed by 'Z', for the original job's padding step.
+# A seconds-precision ISO time directly followed by 'Z', for the millisecond padding step.
 UNPADDED_Z_PATTERN = r"(\d+-\d+-\d+T\d+:\d+:\d+)Z"
 
 

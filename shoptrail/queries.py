@@ -152,7 +152,7 @@ def split_date_time(spark: SparkSession, folder: str) -> DataFrame:
 # Product lists ----------------------------------------------------------------------------
 
 def strip_inner_commas(spark: SparkSession, folder: str) -> DataFrame:
-    """Routed product texts with inner commas removed the original job's way."""
+    """Routed product texts with inner commas removed (first text-mode step)."""
     routed = route_events(spark, folder)
     return routed.select(
         "productCode", "productName",
@@ -161,7 +161,7 @@ def strip_inner_commas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_list_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Comma-stripped product texts split into lists the original job's way."""
+    """Comma-stripped product texts split into lists (second text-mode step)."""
     stripped = strip_inner_commas(spark, folder)
     return stripped.select(
         "code_stripped", "name_stripped",

@@ -1,4 +1,7 @@
-"""Building small inputs for tests."""
+"""Building small inputs for tests.
+
+All ids, payloads and catalogue rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
