@@ -51,3 +51,24 @@ def test_top_items_limit_groups_before_the_shuffle(spark, small_dir):
 
 def test_data_root_is_used(data_root):
     assert os.path.isdir(data_root)
+
+
+def test_shuffle_joins_beyond_the_broadcast_bounds_give_the_same_rows(spark, small_dir):
+    from shoptrail.plans.activity import activity
+
+    log, rules, catalog = queries.log_of(spark, small_dir), queries.rules_of(spark, small_dir), queries.catalog_of(spark, small_dir)
+    broadcast_rows = activity(log, rules, catalog).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = activity(log, rules, catalog, max_rule_broadcast_rows=1, max_catalog_broadcast_rows=1)
+        text = plan_text(shuffled)
+        shuffled_rows = shuffled.collect()
+        final = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    broadcast_joins = [line for line in text.splitlines() if "BroadcastHashJoin" in line]
+    assert all("family" in line for line in broadcast_joins), broadcast_joins
+    assert "SortMergeJoin" in final or "ShuffledHashJoin" in final or "SortMergeJoin" in text
+    assert sorted(map(tuple, shuffled_rows), key=repr) == sorted(map(tuple, broadcast_rows), key=repr)
