@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .context_mixing import score_documents
 from .curriculum import plan_curriculum
 from .decontamination import find_leaks
+from .main_text import extract_main_text
 from .near_duplicates import find_near_duplicates
 from .quality_rules import apply_quality_rules
 from .storage import new_folder
@@ -57,3 +59,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the passage's place and similarity."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a language model of six sevenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return score_documents(_table(spark, folder, "documents"), held_out)
