@@ -34,7 +34,7 @@ SKETCH = 64
 #: Standard errors by which a sketch may fall short of the threshold.
 MARGIN = 4
 #: Sets that one task compares with each other.
-BLOCK = 1_000
+BLOCK = 500
 #: Rounds of splitting for large buckets, and shingles sampled in each.
 SPLITS, SAMPLED = 3, 3
 
@@ -133,6 +133,7 @@ def candidate_edges(texts: DataFrame, threshold: float) -> DataFrame:
     found = []
     for level in range(SPLITS + 1):
         sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+        rows = stored(rows.join(sizes.select("key"), "key"), "buckets")  # most buckets hold one text
         large = sizes.where(F.col("n") > 2 * BLOCK) if level < SPLITS else sizes.limit(0)
         done = large.isEmpty()
         small = sizes if done else sizes.where(F.col("n") <= 2 * BLOCK)
@@ -162,11 +163,12 @@ def _exact(k: int, threshold: float):
             found = Numbered(split_words(group["text"].tolist()))
             shingles, doc = shingle_hashes(found.hashes()[found.ids], found.sizes, k)
             _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
-            pair = np.unique(np.stack([column, doc]), axis=1)
-            n, size = len(group), np.bincount(pair[1], minlength=len(group))
+            n = len(group)
+            pair = np.stack(np.divmod(np.unique(column * n + doc), n))
+            size = np.bincount(pair[1], minlength=n)
             shared = np.zeros((n, n), np.float32)
             pair = pair[:, count[pair[0]] > 1]
-            for few in np.split(pair, np.flatnonzero(np.diff(pair[0] // 4096)) + 1, axis=1):
+            for few in np.split(pair, np.flatnonzero(np.diff(pair[0] // 2048)) + 1, axis=1):
                 if few.shape[1]:
                     columns, at = np.unique(few[0], return_inverse=True)
                     has = np.zeros((n, len(columns)), np.float32)

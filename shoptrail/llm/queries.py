@@ -69,4 +69,4 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a language model of six sevenths of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
-    return score_documents(_table(spark, folder, "documents"), held_out)
+    return score_documents(_table(spark, folder, "documents"), held_out, part_by="lang")

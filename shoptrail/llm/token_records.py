@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ READ_SCHEMA = "doc_id long, shard long, first long, n_tokens long, ids_crc32 lon
 
 INDEX_COLUMNS, READ_COLUMNS = ([c.split()[0] for c in s.split(", ")] for s in (INDEX_SCHEMA, READ_SCHEMA))
 
-#: Encoded words a task keeps before it starts anew; bounds its memory.
-CACHED_WORDS = 1_000_000
+#: Encoded words a worker keeps before it starts anew; bounds its memory.
+CACHED_WORDS = 600_000
 #: Bytes of a file read at once.
 READ_BYTES = 8_000_000
 _FRAME = 16  # bytes of a frame besides its payload
@@ -141,6 +142,12 @@ class _Encoder:
         return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int | None, by_word: bool) -> _Encoder:
+    """One encoder for all tasks of a worker, so that later tasks find common words encoded."""
+    return _Encoder(tokenizer_json, end_id, by_word)
+
+
 def write_token_records(
     docs: DataFrame,
     folder: str,
@@ -166,7 +173,7 @@ def write_token_records(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        encoder, crc, offset, out = _Encoder(tokenizer_json, end_id, by_word), Crc32c(), 0, None
+        encoder, crc, offset, out = _encoder(tokenizer_json, end_id, by_word), Crc32c(), 0, None
         name = f"{base}/records/shard-{shard:06d}-{uuid.uuid4().hex}.rec"
         for part in parts(batches):
             payloads = encoder(part.column("text").to_pylist())

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 #: Characters of text handled at once in a worker; bounds its memory whatever the batch.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
