@@ -16,6 +16,7 @@ from .curriculum import plan_curriculum
 from .decontamination import find_leaks
 from .main_text import extract_main_text
 from .near_duplicates import find_near_duplicates
+from .personal_data import KINDS, as_text, find_personal_data
 from .quality_rules import apply_quality_rules
 from .storage import new_folder
 from .token_records import read_token_records, write_token_records
@@ -70,3 +71,11 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a language model of six sevenths of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     return score_documents(_table(spark, folder, "documents"), held_out, part_by="lang")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: numbers by kind, a digest of the strict matches, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    count = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(as_text("base"), 256).alias("base_sha256"), as_text("spans").alias("spans"))
