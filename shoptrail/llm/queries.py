@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from .context_mixing import score_documents
 from .curriculum import plan_curriculum
 from .decontamination import find_leaks
+from .importance_resampling import resample
 from .main_text import extract_main_text
 from .near_duplicates import find_near_duplicates
 from .personal_data import KINDS, as_text, find_personal_data
 from .quality_rules import apply_quality_rules
+from .secret_scan import find_secrets
 from .storage import new_folder
 from .token_records import read_token_records, write_token_records
 
@@ -79,3 +81,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
     counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(as_text("base"), 256).alias("base_sha256"), as_text("spans").alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw as many documents as the labels find good, by their likeness to good ones."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    share = labels.agg(F.avg("quality")).first()[0]
+    return resample(docs, good, share if share is not None else 1.0)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents."""
+    return find_secrets(_table(spark, folder, "documents"))
