@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.functions.lists import STRICT_JSON
+from shoptrail.functions.lists import STRICT_JSON, is_one_json_value
 
 
 def _col(c: str | Column) -> Column:
@@ -35,12 +35,10 @@ def is_json_object(payload: str | Column) -> Column:
     """True when the text is exactly one well-formed JSON object (surrounding white space
     allowed); false for NULL, empty, truncated, top-level arrays or trailing text.
 
-    Wrapping the text in ``[`` ``]`` and asking for the array length makes the parser
-    check the whole text, not just a leading value; the strict parse to a map rejects
-    what standard JSON does not allow, such as single-quoted strings.
+    The strict parse to a map rejects what standard JSON does not allow, such as
+    single-quoted strings.
     """
     p = _col(payload)
-    one_value = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
     starts_object = F.regexp_like(p, F.lit(r"^\s*\{"))
     strict = F.from_json(p, "map<string,string>", STRICT_JSON).isNotNull()
-    return F.coalesce(starts_object & one_value & strict, F.lit(False))
+    return F.coalesce(starts_object & is_one_json_value(p) & strict, F.lit(False))

@@ -26,6 +26,17 @@ def _col(c: str | Column) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing behind it.
+
+    Parsers stop after the first complete value. Wrapped in an array, a text that closes the
+    array itself would still pass as one element, but a second element behind it is then lost.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
+
+
 def strip_inner_commas(text: str | Column) -> Column:
     """Delete every match of ``[^"],+|,+[^"]`` left to right, so only commas between a
     closing and an opening double quote survive. ``'red, large'`` becomes ``'re large'``,
@@ -54,16 +65,15 @@ def parse_list_json(text: str | Column) -> Column:
     values as compact JSON. Any other text (``'[SALE] cap'``, ``'red, large'``) gives a
     one-element array holding it unchanged; NULL gives a NULL array.
 
-    ``from_json`` alone would accept a leading array and ignore trailing text, and the
-    array-length check alone accepts single-quoted strings, so both are required: the
-    strict parse (standard JSON only) and one whole array when wrapped in another array.
+    ``from_json`` alone would accept a leading array and ignore trailing text, and
+    :func:`is_one_json_value` alone accepts single-quoted strings, so both are required.
     """
     t = _col(text)
     parsed = F.from_json(t, "array<string>", STRICT_JSON)
     whole_array = (
         t.startswith("[")
         & t.endswith("]")
-        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1)
+        & is_one_json_value(t)
         & parsed.isNotNull()
     )
     return (

@@ -52,6 +52,24 @@ def bare_login_activity(
     return bare_activity(resolved)
 
 
+def activity_with_repeats(
+    log: DataFrame,
+    rules: DataFrame,
+    catalog: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    list_mode: str = "text",
+    max_rule_broadcast_rows: int | None = RULE_BROADCAST_ROWS,
+    max_catalog_broadcast_rows: int | None = CATALOG_BROADCAST_ROWS,
+) -> DataFrame:
+    """The rows of :func:`activity` before deduplication, for aggregates that repeats do not change."""
+    rules = checked_broadcast(rules, max_rule_broadcast_rows)
+    catalog = checked_broadcast(catalog_as_text(catalog), max_catalog_broadcast_rows)
+    items = line_items(log, rules, zone, list_mode, None)
+    enriched = enriched_activity(items, catalog, None)
+    logins = bare_login_activity(log, rules, zone, None)
+    return enriched.unionByName(logins).select(*ACTIVITY_COLUMNS)
+
+
 def activity(
     log: DataFrame,
     rules: DataFrame,
@@ -69,9 +87,6 @@ def activity(
     final distinct is the one required shuffle, with map-side partial aggregation. Each
     broadcast side is size-checked once here and shared by both branches.
     """
-    rules = checked_broadcast(rules, max_rule_broadcast_rows)
-    catalog = checked_broadcast(catalog_as_text(catalog), max_catalog_broadcast_rows)
-    items = line_items(log, rules, zone, list_mode, None)
-    enriched = enriched_activity(items, catalog, None)
-    logins = bare_login_activity(log, rules, zone, None)
-    return enriched.unionByName(logins).select(*ACTIVITY_COLUMNS).distinct()
+    return activity_with_repeats(
+        log, rules, catalog, zone, list_mode, max_rule_broadcast_rows, max_catalog_broadcast_rows
+    ).distinct()

@@ -3,8 +3,9 @@
 The plain append sinks repeat rows on every rerun. These two loads do not:
 
 * :func:`replace_month` keeps a table partitioned by delivery month and replaces only
-  the month being loaded. Spark writes the new partition to a staging folder and swaps
-  it in at job commit, so a run that stops midway leaves the previous content.
+  the month being loaded. Spark writes the new partition to a staging folder first, so a
+  run that fails while computing leaves the previous content. The swap at the end deletes
+  the old folder and then renames the new one; a stop just between needs a rerun.
 * :func:`merge_new_rows` keeps each distinct activity row once: it inserts only rows not
   already present (NULL-safe comparison on every column) and never changes or deletes
   present rows, so a repeated or retried merge adds nothing.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +34,20 @@ def read_month_table(spark, table_path: str, rows_schema: T.StructType, partitio
 
 def replace_month(rows: DataFrame, table_path: str, month: str, partition_column: str = "yyyymm") -> None:
     """Write ``rows`` tagged with ``month`` into the month-partitioned table at
-    ``table_path``, replacing that month's partition only."""
+    ``table_path``, replacing that month's partition only. Without rows the month is
+    left empty."""
+    written = Observation()
     (
-        rows.withColumn(partition_column, F.lit(month))
+        rows.observe(written, F.count(F.lit(1)).alias("n"))
+        .withColumn(partition_column, F.lit(month))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(table_path)
     )
+    if not written.get["n"]:
+        # a dynamic overwrite only touches partitions that it has rows for
+        rows.limit(0).write.mode("overwrite").parquet(f"{table_path}/{partition_column}={month}")
 
 
 def read_table_or_empty(rows: DataFrame, table_path: str, schema: T.StructType) -> DataFrame | None:

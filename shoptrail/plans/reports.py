@@ -49,8 +49,8 @@ def approx_daily_active_users(activity: DataFrame, rsd: float = APPROX_USERS_RSD
 def site_purchases(activity: DataFrame, shop_id: str = "154992") -> DataFrame:
     """Which catalogued products each user bought on one shop, and when (local time).
 
-    The shop and event-type filters travel through the deduplication, the join and the
-    routing down to the Parquet scan of the log and the catalogue."""
+    The event-type filter travels through the deduplication, the join and the routing down
+    to the Parquet scan of the log."""
     return (
         activity.where((F.col("SHOPPING_ID") == shop_id) & (F.col("LOG_TYPE") == "purchase"))
         .select("USER_ID", "TRANSACTION_DATE", "TRANSACTION_TIME", "INTG_ID", "ITEM_CODE", "ITEM_NAME")
@@ -194,15 +194,18 @@ def repeated_event_report(log: DataFrame) -> DataFrame:
     """Per (shop id text, event type) holding a repeated row: all rows against distinct
     rows over all eight columns, compared exactly.
 
-    Rows are first counted per distinct row (repeats collapse before the shuffle), then
-    per group."""
+    Only hashes of rows are shuffled at first; whole rows are compared where a hash
+    repeats."""
     cols = TRACKING_LOG_SCHEMA.fieldNames()
-    per_row = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        per_row.groupBy(F.col("info.siteseq").alias("siteseq"), "logtype")
-        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
-        .where(F.col("n_rows") > F.col("n_distinct_rows"))
-    )
+    group = [F.col("info.siteseq").alias("siteseq"), F.col("logtype").alias("logtype")]
+    digest = F.xxhash64(*cols)
+    twice = log.groupBy(digest.alias("_digest")).count().where(F.col("count") > 1).select("_digest")
+    copies = log.withColumn("_digest", digest).join(twice, "_digest", "left_semi").groupBy(*cols).count()
+    repeated = copies.groupBy(*group).agg(F.sum(F.col("count") - 1).alias("_repeats")).where("_repeats > 0")
+    repeated = repeated.withColumnsRenamed({"siteseq": "_site", "logtype": "_type"})
+    totals = log.groupBy(*group).agg(F.count(F.lit(1)).alias("n_rows"))
+    same = F.col("siteseq").eqNullSafe(F.col("_site")) & F.col("logtype").eqNullSafe(F.col("_type"))
+    return totals.join(repeated, same).select("siteseq", "logtype", "n_rows", (F.col("n_rows") - F.col("_repeats")).alias("n_distinct_rows"))
 
 
 def unrouted_event_counts(log: DataFrame, rules: DataFrame, max_broadcast_rows: int | None = 100_000) -> DataFrame:
@@ -284,3 +287,37 @@ def table_summary(catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.col("SHOPPING_ID").cast("double")).alias("mean_shopping_id"),
     )
+
+
+#: Seconds without activity that end a session.
+SESSION_GAP = 1800
+
+
+def user_sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Visits of each user to each shop, split where ``gap`` seconds or more pass without an event.
+
+    Sessions are first formed within each day, then joined across midnight where the gap is
+    shorter, so that one task holds a day of a busy device and not all its history."""
+    # seconds of local time, whatever zone the session has
+    clock = [F.substring("TRANSACTION_TIME", i, 2).cast("long") for i in (1, 4, 7)]
+    at = F.unix_date(F.to_date("TRANSACTION_DATE")).cast("long") * 86400 + clock[0] * 3600 + clock[1] * 60 + clock[2]
+    user = ["USER_ID", "SHOPPING_ID"]
+    events = (
+        activity.where(F.col("USER_ID").isNotNull() & F.col("TRANSACTION_DATE").isNotNull())
+        .select(*user, "TRANSACTION_DATE", "LOG_TYPE", at.alias("at"), F.concat_ws(" ", "TRANSACTION_DATE", "TRANSACTION_TIME").alias("text"))
+        .distinct()
+    )
+
+    def number(rows: DataFrame, window, start: str, end: str) -> DataFrame:
+        """Number the runs of rows whose start follows the end before it within the gap."""
+        begins = F.coalesce(F.col(start) - F.lag(end).over(window) >= gap, F.lit(True))
+        return rows.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(window))
+
+    in_day = Window.partitionBy(*user, "TRANSACTION_DATE").orderBy("at")
+    parts = number(events, in_day, "at", "at").groupBy(*user, "TRANSACTION_DATE", "session").agg(
+        F.min("at").alias("start"), F.max("at").alias("end"), F.min("text").alias("first"), F.max("text").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    sessions = number(parts.drop("session"), Window.partitionBy(*user).orderBy("start"), "start", "end")
+    return sessions.groupBy(*user, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_events")
+    ).drop("session")

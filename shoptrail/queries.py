@@ -32,6 +32,7 @@ from shoptrail.operators.rules import family_sites
 from shoptrail.operators.rules import site_rule_table as rule_table
 from shoptrail.plans import quality, reports
 from shoptrail.plans.activity import activity as activity_table
+from shoptrail.plans.activity import activity_with_repeats
 from shoptrail.plans.line_items import line_items as line_item_rows
 from shoptrail.sources.catalog import read_catalog_parquet, read_site_families
 from shoptrail.sources.tracking_log import read_tracking_log
@@ -281,7 +282,8 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per shop and Korean local date."""
-    return reports.approx_daily_active_users(activity(spark, folder))
+    rows = activity_with_repeats(log_of(spark, folder), rules_of(spark, folder), raw_catalog_of(spark, folder))
+    return reports.approx_daily_active_users(rows)
 
 
 def top_items_per_site(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,3 +366,8 @@ def timestamp_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Routed events whose payload is not one well-formed JSON object."""
     return quality.payload_quarantine(log_of(spark, folder), rules_of(spark, folder))
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each user to each shop in Korean local time, split by half an hour without events."""
+    return reports.user_sessions(activity(spark, folder))

@@ -148,3 +148,11 @@ def test_is_json_object(spark):
              '{"a":1} x': False, "": False, None: False}
     df = spark.createDataFrame([(k,) for k in cases], "p string")
     assert {r["p"]: r["ok"] for r in df.select("p", is_json_object("p").alias("ok")).collect()} == cases
+
+
+def test_text_behind_a_json_value_makes_it_no_json(spark):
+    texts = ['{"productCode":"A"}', '{"productCode":"A"}] junk', '{"productCode":"A"} x', "{'a':1}", "[1]", "", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(is_json_object("t")).collect()] == [True] + [False] * 6
+    frame = spark.createDataFrame([("[2024]] coat]",), ("[2024] coat]",), ("[2024, null]",)], "t string")
+    assert [r[0] for r in frame.select(parse_list_json("t")).collect()] == [["[2024]] coat]"], ["[2024] coat]"], ["2024", None]]

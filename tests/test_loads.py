@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail.plans.job import ConfigError, JobConfig, run_activity_job
 from shoptrail.plans.loads import merge_new_rows, read_month_table, replace_month
 from shoptrail.schema import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
+from shoptrail.sources import read_tracking_log
+from tests.helpers import event, log_frame
 
 
 def activity_rows(spark, rows):
@@ -27,6 +29,15 @@ def test_replace_month_touches_only_its_partition(spark, tmp_path):
     assert sorted(r["yyyymm"] for r in got.select("yyyymm").collect()) == ["201906", "201907", "201907"]
 
 
+def test_replacing_a_month_without_rows_empties_it(spark, tmp_path):
+    table = str(tmp_path / "by_month")
+    rows = activity_rows(spark, [("u1", "1", "2019-06-01", "00:00:00", "login")])
+    replace_month(rows, table, "201906")
+    replace_month(rows, table, "201907")
+    replace_month(rows.limit(0), table, "201906")
+    assert [r["yyyymm"] for r in read_month_table(spark, table, ACTIVITY_SCHEMA).collect()] == ["201907"]
+
+
 def test_replace_month_survives_a_stopped_run(spark, tmp_path):
     table = str(tmp_path / "by_month")
     july = activity_rows(spark, [(f"u{i}", "1", "2019-07-01", "00:00:00", "login") for i in range(20)])
@@ -65,7 +76,12 @@ def test_config_is_validated_before_reading(spark):
         {k: v for k, v in SHIPPED.items() if k != "mysql"},
         {**SHIPPED, "transform": {"default": ["154992"]}},
         {**SHIPPED, "transform": {"other": [1]}},
+        {**SHIPPED, "transform": {"default": [154992]}},
         {**SHIPPED, "month": "2019-06"},
+        {**SHIPPED, "month": "999999"},
+        {**SHIPPED, "zone": "Nowhere/X"},
+        {**SHIPPED, "mysql": {**SHIPPED["mysql"], "save": {"url": "u", "query": "select 1"}}},
+        {**SHIPPED, "month": "201906", "file": {"write": True, "load": {"path": "/log/yyyymm=201907/*.parquet"}, "save": {"path": "q"}}},
         {**SHIPPED, "file": {"write": "yes", "load": {"path": "p"}, "save": {"path": "q"}}},
         {**SHIPPED, "mysql": {"insert": True, "load": {"dbtable": "c"}, "save": {"url": "u", "dbtable": "r"}}},
     ):
@@ -78,3 +94,15 @@ def test_job_with_both_sinks_off_writes_nothing(spark, tmp_path):
             "file": {"write": False, "load": {"path": "/nowhere/log"}, "save": {"path": str(tmp_path / "out")}}}
     assert run_activity_job(spark, conf).count() == 0
     assert not os.path.exists(tmp_path / "out")
+
+
+def test_root_month_folder_and_file_pattern_read_the_same_month(spark, tmp_path):
+    root = str(tmp_path / "log")
+    log_frame(spark, [event("4550", "login", {}, userid="a"), event("4550", "login", {}, userid="b", yyyymm="201907")]).write.partitionBy("yyyymm").parquet(root)
+    for path in (root, f"{root}/yyyymm=201907", f"{root}/yyyymm=201907/*.parquet"):
+        assert [(r["userid"], r["yyyymm"]) for r in read_tracking_log(spark, path, month="201907").collect()] == [("b", "201907")]
+    assert read_tracking_log(spark, f"{root}/yyyymm=201906/*.parquet").count() == 1
+    with pytest.raises(ValueError):
+        read_tracking_log(spark, f"{root}/yyyymm=201906/*.parquet", month="201907")
+    conf = {**SHIPPED, "file": {"write": True, "load": {"path": f"{root}/yyyymm=201907/*.parquet"}}}
+    assert JobConfig.from_mapping({**conf, "file": {**conf["file"], "save": {"path": "q"}}}).month == "201907"

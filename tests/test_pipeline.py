@@ -13,32 +13,28 @@ from shoptrail.operators import (
 )
 from shoptrail.plans.activity import activity
 from shoptrail.plans.line_items import line_items
+from shoptrail.plans.reports import repeated_event_report, user_sessions
+from shoptrail.schema import ACTIVITY_SCHEMA
 from tests.helpers import catalog_frame, event, families_frame, log_frame, rows_of
 
 SHIPPED_SITES = [("default", 154992), ("type1", -48), ("type2", 155138), ("type3", 4550)]
 
 
-def test_four_sample_purchases_give_five_line_items(spark):
-    def purchase(n, site, codes, names):
-        return event(site, "purchase", {"goodsCode": codes, "goodsName": names},
-                     userid=f"uid-{n}", maid=f"test_maid{n}")
-
+def test_list_payloads_and_keys_of_another_dialect(spark):
+    bag = {"goodsCode": ["BAG-7", "STRAP-2", "TAG-5"], "goodsName": ["canvas bag", "strap", "name tag"]}
     log = log_frame(spark, [
-        purchase(1, "4550", ["4550-pc1"], ["4550-pn1"]),
-        purchase(2, "155138", ["155138-pc1"], ["155138-pn1"]),
-        purchase(3, "-48", ["-48-pc1", "-48-pc2"], ["-48-pn1", "-48-pn2"]),
-        purchase(4, "155138", ["155138-pc1"], ["155138-pn1"]),
+        event("-48", "purchase", bag, userid="ana", timestamp="2019-06-11T15:30:00.000Z"),
+        event("4550", "purchase", bag, userid="ben", timestamp="2019-06-11T15:30:00.000Z"),  # this shop's keys differ
+        event("155138", "purchase", {"coupon": "spring"}, userid="cho", timestamp="2019-06-11T14:59:59.000Z"),
     ])
     rules = site_rule_table(families_frame(spark, SHIPPED_SITES))
-    got = rows_of(line_items(log, rules), "userid", "siteseq", "transaction_date", "transaction_time",
-                  "productCode", "productName")
-    day, time = "2019-06-01", "10:43:09"
+    got = rows_of(line_items(log, rules), "userid", "transaction_date", "transaction_time", "productCode", "productName")
     assert got == sorted([
-        ("uid-1", "4550", day, time, None, None),
-        ("uid-2", "155138", day, time, None, None),
-        ("uid-3", "-48", day, time, "-48-pc1", "-48-pn1"),
-        ("uid-3", "-48", day, time, "-48-pc2", "-48-pn2"),
-        ("uid-4", "155138", day, time, None, None),
+        ("ana", "2019-06-12", "00:30:00", "BAG-7", "canvas bag"),
+        ("ana", "2019-06-12", "00:30:00", "STRAP-2", "strap"),
+        ("ana", "2019-06-12", "00:30:00", "TAG-5", "name tag"),
+        ("ben", "2019-06-12", "00:30:00", None, None),
+        ("cho", "2019-06-11", "23:59:59", None, None),
     ], key=repr)
 
 
@@ -143,3 +139,22 @@ def test_enrich_with_logins_keeps_every_bare_row(spark):
     catalog = catalog_frame(spark, [(4550, "P1", "Name1")])
     both = enrich_with_logins(resolved, catalog)
     assert rows_of(both, "LOG_TYPE", "ITEM_CODE") == sorted([("login", "P1"), ("login", None), ("login", None)], key=repr)
+
+
+def test_sessions_split_by_gaps_only(spark):
+    rows = [(u, "1", d, t, kind) + (None,) * 11 for u, d, t, kind in [
+        ("a", "2019-06-01", "10:00:00", "view"), ("a", "2019-06-01", "10:29:59", "view"), ("a", "2019-06-01", "10:59:59", "view"),
+        ("b", "2019-06-01", "23:50:00", "view"), ("b", "2019-06-02", "00:10:00", "cart"), ("b", "2019-06-02", "00:10:00", "view"),
+        ("", "2019-06-01", "00:00:00", "login"), (None, "2019-06-01", "00:00:00", "login"), ("c", None, None, "login"),
+    ]]
+    got = user_sessions(spark.createDataFrame(rows + rows[:2], ACTIVITY_SCHEMA))
+    assert rows_of(got) == sorted([
+        ("a", "1", "2019-06-01 10:00:00", "2019-06-01 10:29:59", 2), ("a", "1", "2019-06-01 10:59:59", "2019-06-01 10:59:59", 1),
+        ("b", "1", "2019-06-01 23:50:00", "2019-06-02 00:10:00", 3), ("", "1", "2019-06-01 00:00:00", "2019-06-01 00:00:00", 1),
+    ], key=repr)
+
+
+def test_repeated_events_are_counted_exactly(spark):
+    one = event("4550", "cart", {"productCode": "A"})
+    log = log_frame(spark, [one, one, one, event("4550", "cart", {"productCode": "B"}), event("7", "view", None), event(None, None, None), event(None, None, None)])
+    assert rows_of(repeated_event_report(log)) == sorted([("4550", "cart", 4, 2), (None, None, 2, 1)], key=repr)
