@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import checked_broadcast
 from .context_mixing import score_documents
 from .curriculum import plan_curriculum
 from .decontamination import find_leaks
@@ -25,6 +26,8 @@ from .token_records import read_token_records, write_token_records
 
 #: Ends each document in the token records.
 END_ID = 2
+#: Labelled documents whose ids (8 bytes each) are sent to every task.
+MAX_BROADCAST_LABELS = 2_000_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,7 +89,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Draw as many documents as the labels find good, by their likeness to good ones."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    # a shuffle join would move all texts; it is left for more labels than every task can hold
+    good = docs.join(checked_broadcast(labels.where("quality = 1").select("doc_id"), MAX_BROADCAST_LABELS), "doc_id", "left_semi")
     share = labels.agg(F.avg("quality")).first()[0]
     return resample(docs, good, share if share is not None else 1.0)
 
