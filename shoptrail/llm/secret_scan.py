@@ -51,10 +51,8 @@ def candidates(docs: DataFrame) -> DataFrame:
 def with_dictionary(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``known``, the share of a candidate that is made of words the corpus uses."""
     runs = found.select("match", F.explode(F.regexp_extract_all("match", F.lit("[A-Za-z]{3,}"), F.lit(0))).alias("word")).distinct().withColumn("word", F.lower("word"))
-    used = (
-        docs.select(F.explode(F.split(F.lower("text"), r"[ \t\n\r.,;:!?]+")).alias("word"))
-        .join(runs.select("word").distinct(), "word", "left_semi").groupBy("word").count().where(F.col("count") >= MIN_USES)
-    )
+    # counted before the join, so that only each task's distinct words are shuffled
+    used = docs.select(F.explode(F.split(F.lower("text"), r"[ \t\n\r.,;:!?]+")).alias("word")).groupBy("word").count().where(F.col("count") >= MIN_USES)
     covered = runs.join(used, "word").groupBy("match").agg(F.sum(F.length("word")).alias("covered"))
     return found.join(covered, "match", "left").withColumn("known", F.least(F.lit(1.0), F.coalesce(F.col("covered") / F.length("match"), F.lit(0.0)))).drop("covered")
 
@@ -84,7 +82,10 @@ def find_secrets(docs: DataFrame, label: Column | None = None, least: float = 0.
     n, n_true = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if 0 < n_true < n:
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        sample = known.where(F.abs(F.xxhash64("match", F.lit(seed)) % 1_000_000) < 1_000_000 * MAX_LABELLED / n).limit(MAX_LABELLED)
+        # half for each label, so that neither a rare label nor a much repeated secret is left out
+        half, draw = MAX_LABELLED // 2, F.xxhash64("doc_id", "text_hash", "start", F.lit(seed))
+        true, false = [known.where(F.col("label") == value).orderBy(draw, "doc_id", "start").limit(half) for value in (1, 0)]
+        sample = true.union(false)
         model = RandomForestClassifier(numTrees=50, maxDepth=6, seed=seed).fit(vectors.transform(sample))
         judged = model.transform(vectors.transform(found)).withColumn("probability", vector_to_array("probability")[1])
     else:
