@@ -27,5 +27,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     What reads it is not computed again when an executor is lost.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
