@@ -1,8 +1,9 @@
-"""Main text of web pages by the distribution of text over lines.
+"""Main text of web pages by article elements or the distribution of text over lines.
 
 Markup is stripped and every block element starts a line. Elements that hold no article by
 their name, class or id (menus, adverts, forms, comments and the like) leave empty lines, as
-do lines that are mostly links outside an article. Text lengths are summed over windows of
+do lines that are mostly links outside an article. Where article or main elements hold text,
+all their lines are kept. On other pages text lengths are summed over windows of
 ``WINDOW`` lines: text surges where a window holds enough of it and dives where a window is
 empty. What lies between such points is kept (after Chen Xin's line-block distribution).
 """
@@ -111,8 +112,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
 def main_text(html: str | None) -> str:
     """The main text of a page; empty if there is none."""
     lines = page_lines(html or "")
-    if any(text and inside for text, inside in lines):
-        lines = [(text if inside else "", inside) for text, inside in lines]
+    if article := [text for text, inside in lines if text and inside]:
+        return " ".join(article)
     sizes = np.array([len(text) for text, _ in lines] + [0] * WINDOW)
     if not sizes.any():
         return ""
