@@ -47,6 +47,8 @@ ASIDE_WORDS = frozenset(
     "cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination paywall popup promo promotion "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words of names such as has-sidebar or comments-open, which tell of a page's layout, state or topic.
+ABOUT_WORDS = frozenset("allow category closed columns disabled enabled free has hide layout no open tag with without".split())
 
 
 def _beside(name: str, rest: str, in_article: bool) -> bool:
@@ -54,20 +56,25 @@ def _beside(name: str, rest: str, in_article: bool) -> bool:
         return not (name == "header" and in_article)
     if not rest or name in ("html", "body", "main") or name in VOID:
         return False
-    words = {w for m in _NAMES.finditer(rest) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(ASIDE_WORDS)
+    for names in _NAMES.finditer(rest):
+        for whole in (names[1] or names[2] or names[3] or "").lower().split():
+            words = [whole] if name == "article" else re.split(r"[^a-z0-9]+", whole)
+            if not ASIDE_WORDS.isdisjoint(words) and ABOUT_WORDS.isdisjoint(words):
+                return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The lines of a page with whether each is in an article; empty ones stand for what was left out."""
     lines: list[tuple[str, bool]] = []
     line: list[str] = []
-    linked = total = articles = links = depth = at = 0
-    seen, skipped = False, ""
+    linked = total = articles = links = depth = at = inside = 0
+    seen, skipped = set(), ""
 
     def end_line(gap: int = 0) -> None:
-        nonlocal linked, total
+        nonlocal linked, total, inside
         if text := " ".join(unescape("".join(line)).split()):
+            inside += len(text) if articles else 0
             lines.append(("" if not articles and 2 * linked > total else text, articles > 0))
         lines.extend([("", False)] * gap)
         line.clear()
@@ -86,22 +93,25 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if not (name := (tag["name"] or "").lower()):
             continue
         opens = not tag["end"]
+        first = opens and name == "article" and name not in seen and inside < SURGE
         if skipped:
-            # an element that was never closed does not hide the article
-            if not (opens and not seen and name in ("article", "main")):
+            # nothing hides the first article: not an element around it, nor one that was never closed;
+            # where the main element has had a text of its own, articles in hidden elements are comments
+            if not (first or opens and name == "main" and not seen):
                 if name == skipped and name not in VOID:
                     depth += 1 if opens else -1
                     skipped = skipped if depth else ""
                 continue
             skipped = ""
-        if opens and _beside(name, tag["rest"], articles > 0):
+        if opens and not first and _beside(name, tag["rest"], articles > 0):
             end_line(WINDOW)
             skipped, depth = name, 1
         elif name == "a":
             links = int(opens)
         elif name in ("article", "main"):
             end_line(0 if articles > 1 else WINDOW)
-            articles, seen = max(0, articles + (1 if opens else -1)), True
+            articles = max(0, articles + (1 if opens else -1))
+            seen.add(name)
         elif name not in INLINE:
             end_line()
     add(html[at:])
