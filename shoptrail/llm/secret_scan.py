@@ -14,10 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Candidates: 16 characters or more between which no word ends.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z0-9+/_=.@-]*[0-9])[A-Za-z0-9+/_=.@-]{16,}+"
+#: Candidates: 16 characters or more between which no word ends. An equals sign ends a name, or pads a value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z0-9+/_.@-]*[0-9])[A-Za-z0-9+/_.@-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=.@-]))?+"
 #: Names that secrets are assigned to, at the end of the text before a candidate.
-NAMED = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|private.?key|auth|bearer|credential)s?[\"']?\s*[:=]?\s*[\"']?$"
+NAMED = r"(?i)(token|secret(.?access)?(.?key)?|passw(or)?d|pwd|api.?key|private.?key|auth|bearer|credential)s?[\"']?\s*[:=]?\s*[\"']?$"
 FEATURES = ["length", "digits", "changes", "known", "path", "assigned", "quoted", "named"]
 #: Labelled findings that the forest is fitted on, at most.
 MAX_LABELLED = 50_000
@@ -34,10 +34,13 @@ def candidates(docs: DataFrame) -> DataFrame:
         .select("doc_id", "text_hash", "i", "found.match", F.length("found.gap").alias("gap"), F.right("found.gap", F.lit(40)).alias("before"))
         .where("match IS NOT NULL").distinct()
     )
-    end = F.sum(F.col("gap") + F.length("match")).over(Window.partitionBy("doc_id", "text_hash").orderBy("i"))
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("i")
+    end = F.sum(F.col("gap") + F.length("match")).over(in_order)
+    # a long name is a candidate itself, and stands before its value all the same
+    rows = rows.withColumns({"end": end, "before": F.right(F.concat(F.coalesce(F.lag("match").over(in_order), F.lit("")), "before"), F.lit(40))})
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace("match", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "9"), "[^aA9]+", "-")
     return rows.select(
-        "doc_id", "text_hash", (end - F.length("match")).alias("start"), end.alias("end"), "match", "before",
+        "doc_id", "text_hash", (F.col("end") - F.length("match")).alias("start"), "end", "match", "before",
         F.length("match").cast("double").alias("length"),
         (F.length(F.regexp_replace("match", "[^0-9]", "")) / F.length("match")).alias("digits"),
         (F.length(kinds) / F.length("match")).alias("changes"),
