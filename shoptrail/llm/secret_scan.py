@@ -1,6 +1,7 @@
 """Secrets in texts: a random forest that removes false findings, as DataFrame operations only.
 
-Every long run of key-like characters with a digit or mixed case is a candidate. It is
+Every long run of key-like characters with a digit or mixed case is a candidate, and so is
+whatever is assigned to a name for secrets, such as a short password. A candidate is
 described by its length, how often it changes between lower case, capitals, digits and signs,
 how much of it is made of words that the corpus uses, whether it is part of a path or address,
 and the words before it. The forest learns from labelled findings which candidates are secrets.
@@ -14,10 +15,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Candidates: 16 characters or more between which no word ends. An equals sign ends a name, or pads a value.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z0-9+/_.@-]*[0-9])[A-Za-z0-9+/_.@-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=.@-]))?+"
-#: Names that secrets are assigned to, at the end of the text before a candidate.
-NAMED = r"(?i)(token|secret(.?access)?(.?key)?|passw(or)?d|pwd|api.?key|private.?key|auth|bearer|credential)s?[\"']?\s*[:=]?\s*[\"']?$"
+#: Names that secrets are assigned to.
+NAMES = r"(?:token|secret(?:.?access)?(?:.?key)?|passw(?:or)?d|pwd|api.?key|private.?key|auth|bearer|credential)s?[\"']?"
+#: Values of any length behind such a name: all between quotes, or up to a space or the next name of a list.
+ASSIGNED = (
+    rf"(?<=[:=][ \t]{{0,8}}[\"']?)(?<=(?i:{NAMES})[ \t]{{0,8}}[:=]{{1,2}}[ \t]{{0,8}}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')"
+    r"|(?![:=])[^\s\"'<>&;,]+(?:[&;,](?![\w.-]{1,40}[:=])[^\s\"'<>&;,]+){0,20}(?<![.:)\]}]))"
+)
+#: Other values: 16 characters or more between which no word ends. An equals sign ends a name, or pads a value.
+LONG = (
+    r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*+[0-9]|[A-Z0-9+/_.@-]*+[a-z][a-z0-9+/_.@-]*+[A-Z])"
+    r"[A-Za-z0-9+/_.@-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=.@-]))?+"
+)
+CANDIDATE = f"{ASSIGNED}|{LONG}"
+#: A name for secrets at the end of the text before a candidate.
+NAMED = rf"(?i){NAMES}\s*[:=]{{0,2}}\s*[\"']?$"
 FEATURES = ["length", "digits", "changes", "known", "path", "assigned", "quoted", "named"]
 #: Labelled findings that the forest is fitted on, at most.
 MAX_LABELLED = 50_000
@@ -30,7 +43,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     found = F.arrays_zip(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("match"), F.split("text", CANDIDATE, -1).alias("gap"))
     rows = (
-        texts.where(F.col("text").rlike("[0-9]")).select("doc_id", "text_hash", F.posexplode(found).alias("i", "found"))
+        texts.select("doc_id", "text_hash", F.posexplode(found).alias("i", "found"))
         .select("doc_id", "text_hash", "i", "found.match", F.length("found.gap").alias("gap"), F.right("found.gap", F.lit(40)).alias("before"))
         .where("match IS NOT NULL").distinct()
     )
@@ -53,7 +66,7 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def with_dictionary(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``known``, the share of a candidate that is made of words the corpus uses."""
-    runs = found.select("match", F.explode(F.regexp_extract_all("match", F.lit("[A-Za-z]{3,}"), F.lit(0))).alias("word")).distinct().withColumn("word", F.lower("word"))
+    runs = found.select("match", F.explode(F.regexp_extract_all("match", F.lit(r"\p{L}{3,}|^\p{L}{1,2}$"), F.lit(0))).alias("word")).distinct().withColumn("word", F.lower("word"))
     # counted before the join, so that only each task's distinct words are shuffled
     used = docs.select(F.explode(F.split(F.lower("text"), r"[ \t\n\r.,;:!?]+")).alias("word")).groupBy("word").count().where(F.col("count") >= MIN_USES)
     covered = runs.join(used, "word").groupBy("match").agg(F.sum(F.length("word")).alias("covered"))
@@ -63,12 +76,15 @@ def with_dictionary(found: DataFrame, docs: DataFrame) -> DataFrame:
 def clear_cases() -> Column:
     """1 for what is plainly a secret, 0 for what is plainly none, NULL for all between.
 
-    A long mixed value assigned to a name for secrets is one; numbers, addresses and dates are
-    not. It stands in for reviewed findings where there are none.
+    A mixed value assigned to a name for secrets is one, if it is long or has letters and
+    digits; numbers, addresses, dates, words of the corpus, variables and calls are not. It
+    stands in for reviewed findings where there are none.
     """
-    mixed = (F.col("changes") > 0.2) & (F.col("length") >= 20)
+    both = (F.col("length") >= 8) & (F.col("digits") > 0) & (F.col("digits") < 1)
+    mixed = (F.col("changes") > 0.2) & ((F.col("length") >= 20) | both)
+    no_value = (F.col("digits") == 0) & (F.col("known") > 0.9) | F.col("match").rlike(r"^\$\{?\w+\}?$|^[A-Za-z_]\w*(\.\w+)*\(|^\w+(\.\w+)+\[")
     plain = (F.col("digits") == 1) | F.col("match").rlike(r"^[0-9.+/-]+$|^[\w.+-]+@[\w-]+(\.[\w-]+)+$|^https?:")
-    return F.when((F.col("named") == 1) & (F.col("assigned") == 1) & mixed, 1.0).when(plain & (F.col("named") == 0), 0.0)
+    return F.when(no_value, 0.0).when((F.col("named") == 1) & (F.col("assigned") == 1) & mixed, 1.0).when(plain & (F.col("named") == 0), 0.0)
 
 
 def find_secrets(docs: DataFrame, label: Column | None = None, least: float = 0.5, seed: int = 0) -> DataFrame:
