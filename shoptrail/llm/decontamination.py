@@ -2,8 +2,9 @@
 
 Words are what is left between ASCII characters other than letters and digits, in lower
 case, so that punctuation and line breaks added to a passage do not hide it; shingles are
-runs of ``k`` words. A shingle weighs the less the more benchmark items hold it, so that
-stock phrases count little.
+runs of ``k`` words. A shingle weighs the less the more different benchmark items hold it, so
+that stock phrases count little. An edit of a passage that several items share would then
+outweigh what is left of it, so such items are also sought with all shingles weighing 1.
 
 A window with a weighted similarity of t to an item lacks at most 1 - t of the item's
 weight. So it holds one of any shingles that weigh more than that together. Those with the
@@ -48,13 +49,13 @@ def _with_shingles(rows: DataFrame, k: int, keep_words: bool = False) -> DataFra
 
 
 def _anchors(item: DataFrame, threshold: float, k: int) -> DataFrame:
-    """Words whose places in a document show where windows have to be: word, place and size.
+    """Words whose places in a document show where windows have to be: word, place, size and whether all shingles weigh 1.
 
     Rare words are those that the fewest items hold, and of these the longest.
     """
     rarity = item.select("item", F.explode("words").alias("word")).groupBy("word").agg(F.count_distinct("item").alias("n_items"))
     words = (
-        item.select("item", "size", "shingle", "weight", "place", F.posexplode(F.slice("words", F.col("place") + 1, k)).alias("inside", "word"))
+        item.select("item", "plain", "size", "shingle", "weight", "place", F.posexplode(F.slice("words", F.col("place") + 1, k)).alias("inside", "word"))
         .join(rarity, "word")
         .withColumn("rank", F.struct("n_items", -F.length("word"), "word"))
     )
@@ -64,7 +65,7 @@ def _anchors(item: DataFrame, threshold: float, k: int) -> DataFrame:
     chosen = chosen.withColumns({"before": before, "lacking": lacking}).where("before <= lacking")
     return (
         words.join(chosen.select("item", "shingle", "rank"), ["item", "shingle", "rank"])
-        .select("word", (F.col("place") + F.col("inside")).alias("place"), "size")
+        .select("word", (F.col("place") + F.col("inside")).alias("place"), "size", "plain")
         .distinct()
     )
 
@@ -89,20 +90,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, k: int
 
     Returns doc_id, text_hash (xxhash64 of the document's text), item_id, first_word (place of
     the best window's first word, from 0), n_words and similarity: one row for each document
-    and item with a window whose weighted similarity is ``threshold`` or more. Missing and
+    and item with a window whose similarity, weighted or plain, is ``threshold`` or more. Missing and
     empty texts hold nothing. Items of fewer than ``k`` words are not searched for, as chance
     repeats them. Repeated rows of ``docs`` are one document.
     """
     item = (
         _with_shingles(items.select("item_id", "text").distinct(), k, keep_words=True)
-        .withColumns({"size": F.size("shingles"), "item": F.xxhash64("item_id", "shingles")})
-        .select("item_id", "item", "size", "words", F.posexplode_outer("shingles").alias("place", "shingle"))
+        .withColumns({"size": F.size("shingles"), "item": F.xxhash64("item_id", "shingles"), "passage": F.xxhash64("shingles")})
+        .select("item_id", "item", "passage", "size", "words", F.posexplode_outer("shingles").alias("place", "shingle"))
         .where("shingle IS NOT NULL")
-        .withColumn("weight", 1 / F.size(F.collect_set("item").over(Window.partitionBy("shingle"))))
+        .withColumn("weight", 1 / F.size(F.collect_set("passage").over(Window.partitionBy("shingle"))))
+        .drop("passage")
         .checkpoint()
     )
-    anchors = checked_broadcast(_anchors(item, threshold, k).checkpoint(), MAX_BROADCAST_ROWS)
     weights = checked_broadcast(item.select("shingle", "weight").distinct(), MAX_BROADCAST_ROWS)
+    sharing = item.join(item.where("weight < 1").select("item").distinct(), "item", "left_semi")
+    plain = sharing.withColumns({"item": F.xxhash64("item", F.lit("plain")), "weight": F.lit(1.0), "plain": F.lit(True)})
+    item = item.withColumn("plain", F.lit(False)).unionByName(plain).checkpoint()
+    anchors = checked_broadcast(_anchors(item, threshold, k).checkpoint(), MAX_BROADCAST_ROWS)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     document = ["doc_id", "text_hash"]
 
@@ -113,12 +118,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, k: int
         .select(*document, F.size("words").alias("n"), F.posexplode_outer("words").alias("at", "word"))
         .join(anchors, "word")
         .where(F.col("n") >= k)
-        .select(*document, "size", start.alias("start"))
+        .select(*document, "size", "plain", start.alias("start"))
         .distinct()
         .checkpoint()
     )
-    window = [*document, "start", "size"]
-    per_document = windows.groupBy(*document).agg(F.collect_list(F.struct("start", "size")).alias("windows"))
+    window = [*document, "start", "size", "plain"]
+    per_document = windows.groupBy(*document).agg(F.collect_list(F.struct("start", "size", "plain")).alias("windows"))
     same = (texts["doc_id"].eqNullSafe(per_document["doc_id"])) & (texts["text_hash"] == per_document["text_hash"])
     held = (
         _with_shingles(texts.join(per_document, same).select(texts["*"], "windows"), k)
@@ -127,16 +132,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, k: int
         .distinct()
         .checkpoint()
     )
-    weighted = held.select(*window, F.explode("shingles").alias("shingle")).join(weights, "shingle", "left").fillna(1.0, ["weight"])
+    weighted = held.select(*window, F.explode("shingles").alias("shingle")).join(weights, "shingle", "left")
+    weighted = weighted.withColumn("weight", F.when(F.col("plain") | F.col("weight").isNull(), 1.0).otherwise(F.col("weight")))
     found = _fingerprints(weighted, window)
-    parts = item.groupBy("item_id", "item", "size").agg(F.collect_set(F.struct("shingle", "weight")).alias("parts"))
+    parts = item.groupBy("item_id", "item", "size", "plain").agg(F.collect_set(F.struct("shingle", "weight")).alias("parts"))
     sought = _fingerprints(item.select("item", "shingle", "weight").distinct(), ["item"]).join(parts, "item")
     near = (
         found.withColumn("block", F.explode(_blocks("fingerprint", radius)))
         .join(
-            sought.select("size", "item_id", "item", F.col("total").alias("item_total"), F.col("fingerprint").alias("item_fingerprint"),
+            sought.select("size", "plain", "item_id", "item", F.col("total").alias("item_total"), F.col("fingerprint").alias("item_fingerprint"),
                           F.explode(_blocks("fingerprint", radius)).alias("block")),
-            ["size", "block"],
+            ["size", "plain", "block"],
         )
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
         .select(*window, "total", "item", "item_total")
