@@ -19,9 +19,12 @@ from .importance_resampling import resample
 from .main_text import extract_main_text
 from .near_duplicates import find_near_duplicates
 from .personal_data import KINDS, as_text, find_personal_data
+from .phrase_fingerprints import compare_with_edited
 from .quality_rules import apply_quality_rules
 from .secret_scan import find_secrets
+from .source_audit import audit_sources
 from .storage import new_folder
+from .target_sampling import sample_like_target
 from .token_records import read_token_records, write_token_records
 
 #: Ends each document in the token records.
@@ -98,3 +101,18 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents."""
     return find_secrets(_table(spark, folder, "documents"))
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and show how it changes when half of the text is replaced."""
+    return compare_with_edited(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, those whose word runs are likeliest in the benchmark."""
+    return sample_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return audit_sources(_table(spark, folder, "documents"))
