@@ -11,6 +11,8 @@ writes a new file, and what a lost attempt left behind is never read.
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,8 +32,8 @@ READ_SCHEMA = "doc_id long, shard long, first long, n_tokens long, ids_crc32 lon
 
 INDEX_COLUMNS, READ_COLUMNS = ([c.split()[0] for c in s.split(", ")] for s in (INDEX_SCHEMA, READ_SCHEMA))
 
-#: Encoded words a worker keeps before it starts anew; bounds its memory.
-CACHED_WORDS = 600_000
+#: Encoded words and pieces of each kind that a worker keeps before it starts anew; bounds its memory.
+CACHED_WORDS = 1_000_000
 #: Bytes of a file read at once.
 READ_BYTES = 8_000_000
 _FRAME = 16  # bytes of a frame besides its payload
@@ -116,8 +118,34 @@ def unframe(frames: list[bytes], crc: Crc32c) -> list[bytes]:
     return payloads
 
 
+#: Settings of tokenizers whose splitting into pieces PIECE repeats for PLAIN text: lower-case
+#: letters, single digits, and other signs, with endings such as 's of their own.
+_SPLITS = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+}
+#: Text of signs that have one form only: ASCII, Latin-1 and general punctuation.
+PLAIN = re.compile("[\t-\r -~¡-¬®-ÿ‐-‧]*")
+_LETTER, _DIGIT = "a-zß-öø-ÿªµº", "0-9²³¹¼½¾"
+PIECE = re.compile(f"[{_LETTER}]+|[{_DIGIT}]|'(?:s|t|re|ve|m|ll|d)|[^\t-\r {_LETTER}{_DIGIT}]+")
+
+
+class _Known(dict):
+    """Remembers what ``encode`` returns for each key."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, key):
+        self[key] = value = self.encode(key)
+        return value
+
+
 class _Encoder:
-    """Texts to ids as bytes. With ``by_word``, each distinct word is encoded once."""
+    """Texts to ids as bytes. With ``by_word``, each distinct word or piece of one is encoded once."""
 
     def __init__(self, tokenizer_json: str, end_id: int | None, by_word: bool):
         from tokenizers import Tokenizer
@@ -125,21 +153,41 @@ class _Encoder:
         self.tokenizer, self.by_word = Tokenizer.from_str(tokenizer_json), by_word
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.end = b"" if end_id is None else np.array([end_id], self.type).tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.pieces = _Known(self._encode_piece)
+        settings = json.loads(tokenizer_json)
+        self.by_piece = by_word and all(settings[name] == value for name, value in _SPLITS.items())
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if self.by_piece:
+            # how the model spells each sign
+            signs = [c for c in map(chr, range(33, 0x2028)) if PLAIN.fullmatch(c) and c == c.lower()]
+            self.spelling = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in signs})
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.type).tobytes() for x in found]
 
+    def _encode_piece(self, piece: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(piece.translate(self.spelling))
+        return np.array([token.id for token in tokens], self.type).tobytes()
+
+    def _by_piece(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text.lower())))
+
+    def _by_word(self, text: str) -> bytes:
+        [words], known = split_words([text]), self.words
+        new = list(set(words).difference(known))
+        known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
+        return b"".join(map(known.__getitem__, words))
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         if not self.by_word:
             return [x + self.end for x in self._encode([t if isinstance(t, str) else "" for t in texts])]
-        words = split_words(texts)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({w for text in words for w in text if w not in self.known})
-        self.known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
-        return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
+        for known in self.words, self.pieces:
+            if len(known) > CACHED_WORDS:
+                known.clear()
+        plain = lambda t: self.by_piece and PLAIN.fullmatch(t) and not any(token in t for token in self.special)
+        return [((self._by_piece if plain(t) else self._by_word)(t) if t else b"") + self.end for t in texts]
 
 
 @lru_cache(maxsize=1)
@@ -170,6 +218,7 @@ def write_token_records(
         tokenizer_json = f.read()
     base = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     base = base.replace("file:/", "file:///", 1) if base.startswith("file:/") and not base.startswith("file://") else base
+    base = re.sub("^s3[an]:", "s3:", base)  # pyarrow knows such stores by this name only
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
