@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.llm.curriculum import mix_sources
 from shoptrail.llm.decontamination import remove_leaks
@@ -23,7 +24,8 @@ from shoptrail.llm.token_records import read_token_records, write_token_records
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return apply_quality_rules(docs).where("kept").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return apply_quality_rules(rows).where("kept").select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -166,4 +166,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, k: int
 def remove_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that hold no item of ``items``; ``options`` are those of :func:`find_leaks`."""
     leaks = find_leaks(docs, items, **options).select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("leak_id")) & (F.xxhash64(docs["text"]) == F.col("leak_hash")), "left_anti")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(docs["text"]) == leaks["leak_hash"]), "left_anti")

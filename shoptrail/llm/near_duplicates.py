@@ -6,8 +6,11 @@ order, which two sets have in common with a probability equal to their Jaccard s
 Every run starts from another order; there are as many runs as the target recall asks for.
 A bucket that is still large is split again on further sampled shingles, and small buckets
 are compared by brute force (after Christiani, Pagh and Sivertsen, "Scalable and Robust Set
-Similarity Join", 2018). What splitting cannot divide, since its sets are all alike, is
-compared in pairs of blocks by many tasks.
+Similarity Join", 2018). Splitting cannot divide sets that are all alike. A large bucket
+therefore first gets a few leaders, found on a sample of it, and all its sets are compared
+with these only. Distances obey the triangle inequality: what is similar to a set close to a
+leader is itself near that leader. Sets close to a leader hang together through it and need
+no further comparison; the others go on to be split.
 
 Comparison is in two steps. Buckets compare short sketches, with a margin, and only pass on
 which sets hang together; whole texts then meet once per such cluster, where all exact
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import checked_broadcast
 from .components import connected_components
 from .storage import stored
 from .words import Numbered, mix, parts, shingle_hashes, split_words
@@ -33,14 +37,20 @@ from .words import Numbered, mix, parts, shingle_hashes, split_words
 SKETCH = 64
 #: Standard errors by which a sketch may fall short of the threshold.
 MARGIN = 4
-#: Sets that one task compares with each other.
-BLOCK = 500
+#: Sets that one task compares with each other, and the shingles in them.
+BLOCK, BLOCK_SHINGLES = 1000, 2_000_000
+#: Sets of a large bucket on which its leaders are chosen, and leaders at most.
+LEADER_SAMPLE, LEADERS = 400, 16
+#: Large buckets whose leaders (a few kilobytes each) are sent to every task.
+MAX_BROADCAST_BUCKETS = 20_000
+#: Shingles in at most so many texts of a cluster are counted pair by pair.
+RARE = 32
 #: Rounds of splitting for large buckets, and shingles sampled in each.
 SPLITS, SAMPLED = 3, 3
 
 
 def signatures(docs: DataFrame, k: int, runs: int) -> DataFrame:
-    """doc_id, a hash of the text, a 16-byte digest of the shingle set, the sketch and a bucket for each run."""
+    """doc_id, a hash of the text, a 16-byte digest of the shingle set, its size and sketch, and a bucket for each run."""
     rng = np.random.default_rng(7)
     factors = (rng.integers(0, 1 << 31, SKETCH, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
     shifts = rng.integers(0, 1 << 32, SKETCH, dtype=np.uint32)
@@ -57,6 +67,7 @@ def signatures(docs: DataFrame, k: int, runs: int) -> DataFrame:
             shingles, doc = shingles[first], doc[first]
             some, starts = np.unique(doc, return_index=True)
             digest, sketch, buckets = [None] * part.num_rows, [None] * part.num_rows, [None] * part.num_rows
+            size = pa.array(np.bincount(doc, minlength=part.num_rows))
             if len(some):
                 sums = np.stack([np.add.reduceat(mix(shingles, s), starts) for s in (101, 102)], axis=1)
                 short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -65,11 +76,11 @@ def signatures(docs: DataFrame, k: int, runs: int) -> DataFrame:
                 least = np.stack(least, axis=1).astype("<u2")
                 for i, d in enumerate(some.tolist()):
                     digest[d], sketch[d], buckets[d] = sums[i].tobytes(), least[i].tobytes(), roots[i].view(np.int64)
-            columns = [pa.array(digest, pa.binary()), pa.array(sketch, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))]
+            columns = [pa.array(digest, pa.binary()), size, pa.array(sketch, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))]
             kept = [part.column("doc_id"), part.column("text_hash")]
-            yield pa.RecordBatch.from_arrays([*kept, *columns], ["doc_id", "text_hash", "digest", "sketch", "buckets"])
+            yield pa.RecordBatch.from_arrays([*kept, *columns], ["doc_id", "text_hash", "digest", "size", "sketch", "buckets"])
 
-    return _texts(docs).mapInArrow(sign, "doc_id long, text_hash long, digest binary, sketch binary, buckets array<long>")
+    return _texts(docs).mapInArrow(sign, "doc_id long, text_hash long, digest binary, size long, sketch binary, buckets array<long>")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -78,12 +89,13 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """Give every row of a group (``key``, its size n in ``sizes``) the tasks it takes part in.
+    """Give every row of a group (``key``, its rows n and their size in ``sizes``) the tasks it takes part in.
 
     A group of up to two blocks is one task's. A larger one is cut into blocks, and each pair
     of blocks is one task's; ``own`` is the row's block and ``low`` and ``high`` the pair.
     """
-    n_blocks = F.when(F.col("n") <= 2 * BLOCK, 1).otherwise(F.ceil(F.col("n") / BLOCK)).cast("int")
+    blocks = F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)
+    n_blocks = F.when(blocks <= 2, 1).otherwise(F.ceil(blocks)).cast("int")
     n_packs = (sizes.agg(F.sum("n")).first()[0] or 0) // (2 * BLOCK) + 1
     return (
         rows.join(sizes, key)
@@ -91,7 +103,7 @@ def in_blocks(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         .withColumn("pack", F.pmod(F.xxhash64(key, "low", "high"), F.lit(n_packs)))
-        .drop("n", "other")
+        .drop("n", "size", "other")
     )
 
 
@@ -126,13 +138,74 @@ def _clusters(least: float):
     return cluster
 
 
+def _agreement(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """The share of equal values for all pairs of two lists of sketches."""
+    a, b = (np.frombuffer(b"".join(x), "<u2").reshape(-1, SKETCH) for x in (a, b))
+    same = np.zeros((len(a), len(b)), np.uint8)
+    for x, y in zip(a.T, b.T):
+        same += x[:, None] == y
+    return same / SKETCH
+
+
+def _choose_leaders(close: float):
+    """Sets of a sample that most others are close to, until they cover it or hardly anything more."""
+
+    def choose(frame: pd.DataFrame) -> pd.DataFrame:
+        near = _agreement(frame["sketch"], frame["sketch"]) >= close
+        left, chosen = np.ones(len(frame), bool), []
+        while len(chosen) < LEADERS:
+            gains = near[:, left].sum(axis=1)
+            if gains.max(initial=0) < max(2, len(frame) / 100):
+                break
+            chosen.append(int(gains.argmax()))
+            left &= ~near[chosen[-1]]
+        return frame.iloc[chosen][["key", "digest", "sketch"]]
+
+    return choose
+
+
+def _follow(near: float, close: float):
+    """Compare sets with the leaders of their bucket: the leaders they are near, and whether close to one."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            frame, out = batch.to_pandas(), []
+            for _, group in frame.groupby("key", sort=False):
+                leaders = group["leaders"].iloc[0]
+                found = _agreement(group["sketch"], [x["sketch"] for x in leaders]) if len(leaders) else np.zeros((len(group), 0))
+                names = np.array([x["digest"] for x in leaders], object)
+                group = group[["digest", "sketch", "key"]].copy()
+                group["near"] = [names[row].tolist() for row in found >= near]
+                group["close"] = (found >= close).any(axis=1)
+                out.append(group)
+            if out:
+                yield pa.RecordBatch.from_pandas(pd.concat(out), pa.schema([
+                    ("digest", pa.binary()), ("sketch", pa.binary()), ("key", pa.int64()), ("near", pa.list_(pa.binary())), ("close", pa.bool_()),
+                ]), preserve_index=False)
+
+    return follow
+
+
+def _compared_with_leaders(rows: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
+    """The rows of large buckets with the leaders they hang together with, and whether that settles them."""
+    close = 1 - 1.25 * (1 - threshold)
+    # as far as a set similar to a close one can be, with a margin for the sketches
+    near = max(0.1, close - (1 - threshold) - MARGIN * 0.5 / math.sqrt(SKETCH))
+    rows = rows.join(checked_broadcast(large.select("key", "n"), 50 * MAX_BROADCAST_BUCKETS), "key")
+    sample = rows.where(F.pmod(F.xxhash64("digest", "key"), F.ceil(F.col("n") / LEADER_SAMPLE)) == 0)
+    leaders = sample.select("key", "digest", "sketch").groupBy("key").applyInPandas(_choose_leaders(close), "key long, digest binary, sketch binary")
+    leaders = leaders.groupBy("key").agg(F.collect_list(F.struct("digest", "sketch")).alias("leaders")).checkpoint()
+    led = rows.drop("n").join(checked_broadcast(leaders, MAX_BROADCAST_BUCKETS), "key", "left").withColumn("leaders", F.coalesce("leaders", F.array()))
+    return stored(led.mapInArrow(_follow(near, close), "digest binary, sketch binary, key long, near array<binary>, close boolean"), "followers")
+
+
 def candidate_edges(texts: DataFrame, threshold: float) -> DataFrame:
     """Edges (a, b) that connect all sets which may be similar, found bucket by bucket."""
     least = threshold - MARGIN * math.sqrt(threshold * (1 - threshold) / SKETCH)
     rows = texts.select("digest", "sketch", F.explode("buckets").alias("key"))
     found = []
     for level in range(SPLITS + 1):
-        sizes = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+        sizes = rows.groupBy("key").agg(F.count("*").alias("n"), F.lit(0).alias("size")).where("n > 1").checkpoint()
         rows = stored(rows.join(sizes.select("key"), "key"), "buckets")  # most buckets hold one text
         large = sizes.where(F.col("n") > 2 * BLOCK) if level < SPLITS else sizes.limit(0)
         done = large.isEmpty()
@@ -141,10 +214,12 @@ def candidate_edges(texts: DataFrame, threshold: float) -> DataFrame:
         found.append(blocks.groupBy("pack").applyInPandas(_clusters(least), "a binary, b binary").distinct().checkpoint())
         if done:
             break
+        led = _compared_with_leaders(rows, large, threshold)
+        found.append(led.select(F.explode("near").alias("a"), F.col("digest").alias("b")).where("a != b").distinct())
         place = F.pmod(F.xxhash64("key", "sample"), F.lit(SKETCH)).cast("int")
         value = F.substring("sketch", 2 * place + 1, F.lit(2))
         rows = (
-            rows.join(large.select("key"), "key")
+            led.where("NOT close")
             .withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(SAMPLED))))
             .select("digest", "sketch", F.xxhash64("key", "sample", value).alias("key"))
         )
@@ -162,12 +237,16 @@ def _exact(k: int, threshold: float):
         for (_, low, high), group in frame.groupby(["component", "low", "high"], sort=False):
             found = Numbered(split_words(group["text"].tolist()))
             shingles, doc = shingle_hashes(found.hashes()[found.ids], found.sizes, k)
-            _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+            _, column = np.unique(shingles, return_inverse=True)
             n = len(group)
             pair = np.stack(np.divmod(np.unique(column * n + doc), n))
+            count = np.bincount(pair[0])
             size = np.bincount(pair[1], minlength=n)
             shared = np.zeros((n, n), np.float32)
-            pair = pair[:, count[pair[0]] > 1]
+            for few in range(2, RARE + 1):
+                docs = pair[1][count[pair[0]] == few].reshape(-1, few)
+                np.add.at(shared, (docs[:, :, None], docs[:, None, :]), 1)
+            pair = pair[:, count[pair[0]] > RARE]
             for few in np.split(pair, np.flatnonzero(np.diff(pair[0] // 2048)) + 1, axis=1):
                 if few.shape[1]:
                     columns, at = np.unique(few[0], return_inverse=True)
@@ -193,16 +272,16 @@ def _classes(docs: DataFrame, threshold: float, k: int, recall: float) -> tuple[
     # one document stands for each text
     texts = stored(
         signed.where("digest IS NOT NULL").groupBy("digest").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("body"),
+            F.count("*").alias("copies"), F.first("size").alias("size"), F.min(F.struct("doc_id", "text_hash")).alias("body"),
             F.first("sketch").alias("sketch"), F.first("buckets").alias("buckets"),
         ),
         "texts",
     )
     clusters = connected_components(candidate_edges(texts, threshold))
     members = clusters.select(F.col("node").alias("digest"), "component").union(clusters.select("component", "component").distinct())
-    members = members.join(texts.select("digest", "copies", "body"), "digest").checkpoint()
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
-    tasks, rows = in_blocks(members, sizes, "component"), _texts(docs)
+    members = members.join(texts.select("digest", "copies", "size", "body"), "digest").checkpoint()
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    tasks, rows = in_blocks(members.drop("size"), sizes, "component"), _texts(docs)
     same = rows["doc_id"].eqNullSafe(tasks["body.doc_id"]) & (rows["text_hash"] == tasks["body.text_hash"])
     bodies = rows.join(tasks, same).select(tasks["*"], "text").dropDuplicates(["digest", "low", "high"])
     compared = bodies.groupBy("pack").applyInPandas(_exact(k, threshold), "a binary, b binary, links long").checkpoint()
@@ -245,7 +324,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, k: int = 5, re
     kept = kept.select(F.col("kept.row.doc_id").alias("kept_id"), F.col("kept.row.text_hash").alias("kept_hash"), F.col("kept.equal").alias("equal"))
     silent = signed.where("digest IS NULL").select("doc_id", "text_hash", F.lit(1)).distinct()
     kept = kept.union(silent).checkpoint()
-    pick = lambda keys: docs.join(keys, docs["doc_id"].eqNullSafe(F.col("kept_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("kept_hash")), "left_semi")
+    pick = lambda keys: docs.join(keys, docs["doc_id"].eqNullSafe(keys["kept_id"]) & F.xxhash64(docs["text"]).eqNullSafe(keys["kept_hash"]), "left_semi")
     repeated = kept.where("equal > 1")
     if repeated.isEmpty():
         return pick(kept)
