@@ -25,10 +25,13 @@ def payload_fields(payload: str | Column, *keys: str | Column) -> Column:
 
     A string value gives its decoded text; numbers, booleans, arrays and objects give
     compact JSON text; a missing key or JSON ``null`` gives NULL; the last of repeated
-    keys wins. A NULL, empty, truncated or non-object payload gives NULL for every key and
+    keys wins. A NULL, empty, truncated, malformed or non-object payload gives NULL for every key and
     the row stays. Key names are case-sensitive and ``:`` is an ordinary character.
     """
-    return F.call_function("json_tuple", _col(payload), *[_key(k) for k in keys])
+    p = _col(payload)
+    # json_tuple alone also reads single-quoted strings and raw control characters
+    well_formed = F.from_json(p, "map<string,string>", STRICT_JSON).isNotNull()
+    return F.call_function("json_tuple", F.when(well_formed, p), *[_key(k) for k in keys])
 
 
 def is_json_object(payload: str | Column) -> Column:

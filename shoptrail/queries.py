@@ -30,7 +30,7 @@ from shoptrail.operators.routing import project_envelope as envelope
 from shoptrail.operators.routing import route_events as routed_rows
 from shoptrail.operators.rules import family_sites
 from shoptrail.operators.rules import site_rule_table as rule_table
-from shoptrail.plans import quality, reports
+from shoptrail.plans import customers, quality, reports
 from shoptrail.plans.activity import activity as activity_table
 from shoptrail.plans.activity import activity_with_repeats
 from shoptrail.plans.line_items import line_items as line_item_rows
@@ -371,3 +371,28 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of each user to each shop in Korean local time, split by half an hour without events."""
     return reports.user_sessions(activity(spark, folder))
+
+
+def repeated_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the activity table before repeats are dropped, for results that repeats do not change."""
+    return activity_with_repeats(log_of(spark, folder), rules_of(spark, folder), catalog_of(spark, folder))
+
+
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind every shop membership and device."""
+    return customers.customer_identities(log_of(spark, folder))
+
+
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and category, how many viewed items are put in the cart and bought."""
+    return customers.conversion_funnel(repeated_activity(spark, folder))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that users put in the cart and did not buy afterwards."""
+    return customers.abandoned_carts(repeated_activity(spark, folder))
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of items bought in one order, and how much more often than chance."""
+    return customers.items_bought_together(repeated_activity(spark, folder))
