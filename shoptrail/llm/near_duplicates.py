@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.broadcast import checked_broadcast
-from .components import connected_components
+from ..operators.components import connected_components
 from .storage import stored
 from .words import Numbered, mix, parts, shingle_hashes, split_words
 
