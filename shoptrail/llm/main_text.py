@@ -1,11 +1,15 @@
-"""Main text of web pages by article elements or the distribution of text over lines.
+"""Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped and every block element starts a line. Elements that hold no article by
-their name, class or id (menus, adverts, forms, comments and the like) leave empty lines, as
-do lines that are mostly links outside an article. Where article or main elements hold text,
-all their lines are kept. On other pages text lengths are summed over windows of
-``WINDOW`` lines: text surges where a window holds enough of it and dives where a window is
-empty. What lies between such points is kept (after Chen Xin's line-block distribution).
+their name, class or id (menus, adverts, forms, comments and the like) are left out. Text
+lengths are summed over windows of ``WINDOW`` lines: text surges where a window holds enough of
+it and dives where a window is empty. What lies between such points is kept (after Chen Xin's
+line-block distribution).
+
+Elements shape the distribution. What is left out beside an article leaves a window of empty
+lines, and so do the borders of an article or main element; what is left out inside one leaves
+none, so that the article stays whole with its short lines. Lines that are mostly links count
+as empty outside an article, and so does all that lies beside one with text of its own.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ _MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|</?[a-z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</?\Z",
     re.I | re.S,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements within a line.
 INLINE = frozenset(
@@ -39,6 +43,7 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements beside the article.
 ASIDE = frozenset("aside audio button canvas dialog footer form head header menu nav object select video".split())
 #: Words in a class, id or role that mark an element as beside the article.
@@ -57,13 +62,25 @@ def _beside(name: str, rest: str, in_article: bool) -> bool:
     if not rest or name in ("html", "body", "main") or name in VOID:
         return False
     for names in _NAMES.finditer(rest):
-        for whole in (names[1] or names[2] or names[3] or "").lower().split():
+        if name in HEADINGS and names[1].lower() == "id":
+            continue  # an anchor made from the heading's own words
+        for whole in (names[2] or names[3] or names[4] or "").lower().split():
             words = [whole] if name == "article" else re.split(r"[^a-z0-9]+", whole)
             if not ASIDE_WORDS.isdisjoint(words) and ABOUT_WORDS.isdisjoint(words):
                 return True
     return False
 
 
+def _ends_unclosed(skipped: str, name: str, opens: bool, depth: int) -> bool:
+    """Whether a tag ends a left-out paragraph or list item that has no end tag of its own.
+
+    ``depth`` is 1 more than the number of lists open inside the item.
+    """
+    if skipped == "p":
+        return name not in INLINE and name not in VOID
+    return skipped == "li" and depth == 1 and (name == "li" or not opens and name in ("ul", "ol"))
+
+
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The lines of a page with whether each is in an article; empty ones stand for what was left out."""
     lines: list[tuple[str, bool]] = []
@@ -97,20 +114,21 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if skipped:
             # nothing hides the first article: not an element around it, nor one that was never closed;
             # where the main element has had a text of its own, articles in hidden elements are comments
-            if not (first or opens and name == "main" and not seen):
-                if name == skipped and name not in VOID:
+            if not (first or opens and name == "main" and not seen or _ends_unclosed(skipped, name, opens, depth)):
+                if name in ("ul", "ol") if skipped == "li" else name == skipped and name not in VOID:
                     depth += 1 if opens else -1
                     skipped = skipped if depth else ""
                 continue
             skipped = ""
         if opens and not first and _beside(name, tag["rest"], articles > 0):
-            end_line(WINDOW)
+            end_line(0 if articles else WINDOW)
             skipped, depth = name, 1
         elif name == "a":
             links = int(opens)
         elif name in ("article", "main"):
-            end_line(0 if articles > 1 else WINDOW)
-            articles = max(0, articles + (1 if opens else -1))
+            before, after = articles, max(0, articles + (1 if opens else -1))
+            end_line(0 if before and after else WINDOW)
+            articles = after
             seen.add(name)
         elif name not in INLINE:
             end_line()
@@ -122,8 +140,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
 def main_text(html: str | None) -> str:
     """The main text of a page; empty if there is none."""
     lines = page_lines(html or "")
-    if article := [text for text, inside in lines if text and inside]:
-        return " ".join(article)
+    if any(text and inside for text, inside in lines):
+        lines = [(text if inside else "", inside) for text, inside in lines]
     sizes = np.array([len(text) for text, _ in lines] + [0] * WINDOW)
     if not sizes.any():
         return ""
