@@ -1,9 +1,11 @@
 """Personal data in texts by weakly supervised labelers, as DataFrame operations only.
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers; these spans
-always stay. Wider patterns give further candidates. Labelers vote on each candidate for,
-against or not at all: the strict format, gazetteers of domain endings, card issuers and
-reserved addresses, and cue words before it. Expectation maximisation over the few distinct
+always stay. Wider patterns give further candidates, such as spelled-out e-mail addresses and
+phone numbers without a plus sign. Labelers that know nothing of the strict patterns vote on
+each candidate for, against or not at all: the way it is written, gazetteers of domain endings,
+card issuers and reserved addresses, and the words before it, which may announce such data or
+other numbers, as of orders. Expectation maximisation over the few distinct
 vote patterns estimates how reliable each labeler is and how likely each pattern is personal
 data. With these as soft labels, a classifier learns from what the candidates look like and
 which word stands before them, and decides which ones to add.
@@ -26,23 +28,29 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Wider patterns for candidates: spelled-out addresses, numbers without a plus sign.
+#: Wider patterns for candidates: spelled-out and long IP addresses, other signs in cards, phones without a plus sign.
 WIDE = {
     "email": r"(?i)(?<![\w.@-])[\w.+-]{1,64}(?:@|\x20?[\[(]at[\])]\x20?)[\w-]{1,63}(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]{1,63}){1,5}",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){3}(?![0-9])",
+    "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])|(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![\w:])",
+    "card": r"(?<![0-9])[0-9]{4}(?:[\x20./-]{0,2}[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
 #: Cheap tests that every text with a match of the kind passes.
-MAY_HOLD = {"email": r"@|(?i)[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20-]{12}", "phone": r"[0-9][\x20().0-9-]{7}"}
+MAY_HOLD = {"email": r"@|(?i)[\[(]at[\])]", "ip": r"[0-9]\.[0-9]|[0-9A-Fa-f]:[0-9A-Fa-f]{1,4}:", "card": r"[0-9][0-9\x20./-]{12}", "phone": r"[0-9][\x20().0-9-]{7}"}
 #: Gazetteers: what such data begins or ends with; and what is reserved and belongs to nobody.
-KNOWN = {"email": r"(?i)(?:\.|dot[\])]\x20?)(com|org|net|edu|gov|de|fr|es|uk|io)$", "ip": None, "card": r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)", "phone": None}
-RESERVED = {"email": r"(?i)@(localhost|invalid)\b", "ip": r"^(0|10|127|255|192\.168|169\.254)\.", "card": r"^(0|1|9)", "phone": r"^\(?[01]"}
-#: Words that announce such data, in front of it.
+KNOWN = {"email": r"(?i)(?:\.|dot[\])]\x20?)(com|org|net|edu|gov|info|[a-z]{2})$", "ip": r"^([1-9]|2[0-9a-f]{3}:)", "card": r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)", "phone": r"^\(?[2-9]"}
+RESERVED = {"email": r"(?i)@(localhost|invalid)\b", "ip": r"(?i)^((0|10|127|255|192\.168|169\.254)\.|0*:|f[cdef][0-9a-f]{2}:)", "card": r"^(0|1|9)", "phone": r"^\(?[01]"}
+#: Ways of writing that such data has, and ones that it does not have. Card numbers have a check digit instead.
+WRITTEN = {"email": r"(?i)^[\w.+-]*[a-z]", "ip": r"^[1-9a-fA-F]", "card": None, "phone": r"^\([0-9]{3}\)|^[0-9]{3}([.-])[0-9]{3}\1"}
+MISWRITTEN = {"email": r"^[0-9.+-]+[^\w.+-]", "ip": r"(?:^|\.)0[0-9]|25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}\.", "card": None, "phone": r"^\([0-9]{3}[^)]|^[0-9]{3}\)"}
+#: Words that announce such data, in front of it; and words that announce other numbers.
 CUES = {
-    "email": r"(?i)(e-?mail|contact|write|correo|courriel)\W*$", "ip": r"(?i)(ip|address|host|server|from)\W*$",
-    "card": r"(?i)(card|visa|mastercard|credit|tarjeta|carte|karte)\W*$", "phone": r"(?i)(phone|tel|call|mobile|fax|telefon|tél|móvil)\W*$",
+    "email": r"(?i)\b(e-?mail|mail|contact|write|correo|courriel)(\s+(address|to|me|us|at))?\W*$",
+    "ip": r"(?i)\b(ip|address|host|server|from)\W*$",
+    "card": r"(?i)\b(card|visa|mastercard|credit|tarjeta|carte|karte)(\s+(number|no|nr))?\W*$",
+    "phone": r"(?i)\b(phone|tel|telephone|call|cell|mobile|fax|telefon|tél|móvil)(\s+(number|no|nr|us|me|at))?\W*$",
 }
+OTHER_CUES = dict.fromkeys(KINDS, r"(?i)\b(order|invoice|ref|reference|id|serial|part|sku|isbn|item|version|ticket|tracking|batch)(\s+(number|no|nr|code))?\W*$")
 #: Probability from which a candidate is added.
 ACCEPT = 0.9
 
@@ -124,17 +132,18 @@ def reliabilities(votes: list[tuple[tuple[int, ...], int]], rounds: int = 50) ->
 def _added(texts: DataFrame) -> DataFrame:
     """Spans of the wide patterns that the classifier takes for personal data."""
     found = _matches(texts, WIDE, valid=False)
-    strict = F.lit(False)
-    for order, kind in enumerate(KINDS):
-        strict = F.when(F.col("kind") == order, F.col("match").rlike(f"^(?:{STRICT[kind]})$") & _valid(kind, F.col("match"))).otherwise(strict)
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
+    # a card number's last digit checks the others
+    checked = F.expr("luhn_check(regexp_replace(match, '[^0-9]', ''))")
+    card = F.col("kind") == KINDS.index("card")
+    written = F.when(card, vote(checked, ~checked)).otherwise(vote(_by_kind(WRITTEN, "match"), _by_kind(MISWRITTEN, "match")))
     candidates = found.select(
         "doc_id", "text_hash", "kind", "start", "end",
-        F.array(vote(strict, ~strict), vote(_by_kind(KNOWN, "match"), _by_kind(RESERVED, "match")), vote(_by_kind(CUES, "before"), F.lit(False))).alias("votes"),
+        F.array(written, vote(_by_kind(KNOWN, "match") & ~_by_kind(RESERVED, "match"), _by_kind(RESERVED, "match")), vote(_by_kind(CUES, "before"), _by_kind(OTHER_CUES, "before"))).alias("votes"),
         F.array(
             F.regexp_replace(F.regexp_replace("match", "[0-9]", "9"), r"\p{L}+", "a"),
             F.lower(F.regexp_extract("before", r"([^\s]*)\s*$", 1)),
-            F.length("match").cast("string"),
+            written.cast("string"),
         ).alias("features"),
     ).checkpoint()
     by_pattern: dict[int, list] = {}
