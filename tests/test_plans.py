@@ -72,3 +72,13 @@ def test_shuffle_joins_beyond_the_broadcast_bounds_give_the_same_rows(spark, sma
     assert all("family" in line for line in broadcast_joins), broadcast_joins
     assert "SortMergeJoin" in final or "ShuffledHashJoin" in final or "SortMergeJoin" in text
     assert sorted(map(tuple, shuffled_rows), key=repr) == sorted(map(tuple, broadcast_rows), key=repr)
+
+
+def test_a_large_catalogue_is_not_collected_on_the_driver(spark):
+    from shoptrail.operators.catalog import join_catalog
+    from shoptrail.schema import CATALOG_COLUMNS
+
+    items = spark.range(10).selectExpr("'1' AS SITESEQ", "CAST(id AS STRING) AS PRODUCTCODE")
+    for n_rows, joined_by in ((1_000, "BroadcastHashJoin"), (150_000, "SortMergeJoin")):
+        catalog = spark.range(n_rows).selectExpr(*[f"CAST({'1' if c == 'SHOPPING_ID' else 'id'} AS STRING) AS {c}" for c in CATALOG_COLUMNS])
+        assert joined_by in plan_text(join_catalog(items, catalog))
