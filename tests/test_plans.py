@@ -82,3 +82,12 @@ def test_a_large_catalogue_is_not_collected_on_the_driver(spark):
     for n_rows, joined_by in ((1_000, "BroadcastHashJoin"), (150_000, "SortMergeJoin")):
         catalog = spark.range(n_rows).selectExpr(*[f"CAST({'1' if c == 'SHOPPING_ID' else 'id'} AS STRING) AS {c}" for c in CATALOG_COLUMNS])
         assert joined_by in plan_text(join_catalog(items, catalog))
+
+
+def test_a_catalogue_beyond_the_bound_is_not_broadcast_for_looking_small(spark):
+    from shoptrail.operators.catalog import join_catalog
+    from shoptrail.schema import CATALOG_COLUMNS
+
+    items = spark.range(10).selectExpr("'1' AS SITESEQ", "CAST(id AS STRING) AS PRODUCTCODE")
+    catalog = spark.range(3).selectExpr(*[f"CAST(id AS STRING) AS {c}" for c in CATALOG_COLUMNS])
+    assert "SortMergeJoin" in plan_text(join_catalog(items, catalog, max_broadcast_rows=2))
