@@ -13,8 +13,6 @@ The plain append sinks repeat rows on every rerun. These two loads do not:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -63,13 +61,15 @@ def read_table_or_empty(rows: DataFrame, table_path: str, schema: T.StructType)
 def new_rows(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Distinct ``rows`` not already in ``existing``, compared NULL-safely on every column.
 
-    Planned as a NULL-safe equi anti join (a shuffle join on all columns, or a broadcast
-    of the smaller side when Spark finds it small)."""
-    fresh = rows.distinct()
+    Both are grouped together by all columns, and the groups without a present row stay.
+    Unlike in an anti join, Spark never collects ``existing`` on the driver for a broadcast,
+    however small its compressed files look."""
     if existing is None:
-        return fresh
-    cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(existing[c]) for c in rows.columns])
-    return fresh.join(existing, cond, "left_anti")
+        return rows.distinct()
+    present = existing.select(*rows.columns, F.lit(True).alias("_present"))
+    tagged = rows.withColumn("_present", F.lit(False)).unionAll(present)
+    groups = tagged.groupBy(*rows.columns).agg(F.bool_or("_present").alias("_present"))
+    return groups.where(~F.col("_present")).drop("_present")
 
 
 def merge_new_rows(rows: DataFrame, table_path: str) -> None:

@@ -91,3 +91,13 @@ def test_a_catalogue_beyond_the_bound_is_not_broadcast_for_looking_small(spark):
     items = spark.range(10).selectExpr("'1' AS SITESEQ", "CAST(id AS STRING) AS PRODUCTCODE")
     catalog = spark.range(3).selectExpr(*[f"CAST(id AS STRING) AS {c}" for c in CATALOG_COLUMNS])
     assert "SortMergeJoin" in plan_text(join_catalog(items, catalog, max_broadcast_rows=2))
+
+
+def test_a_merge_does_not_broadcast_the_result_table(spark, tmp_path):
+    from shoptrail.plans.loads import new_rows
+
+    rows = spark.range(10).selectExpr("CAST(id AS STRING) AS a", "CAST(NULL AS STRING) AS b")
+    rows.where("a < 4").write.parquet(str(tmp_path / "merged"))
+    fresh = new_rows(rows.union(rows), spark.read.parquet(str(tmp_path / "merged")))
+    assert sorted(r["a"] for r in fresh.collect()) == ["4", "5", "6", "7", "8", "9"]
+    assert "Broadcast" not in plan_text(fresh)
